@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from reelkit.plans import catalog, ratings
+from reelkit.plans import catalog, features, ratings
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -36,6 +36,17 @@ CASES = [
     (ratings.roc_curve, ratings.ROC_CURVE_SQL),
     (ratings.roc_auc, ratings.ROC_AUC_SQL),
     (ratings.regression_metrics, ratings.REGRESSION_METRICS_SQL),
+    (features.encode_genres, features.ENCODE_GENRES_SQL),
+    (features.top_actors, features.TOP_ACTORS_SQL),
+    (features.encode_stars, features.ENCODE_STARS_SQL),
+    (features.top_genres, features.TOP_GENRES_SQL),
+    (features.assemble_features, features.ASSEMBLE_FEATURES_SQL),
+    (features.scale_minmax, features.SCALE_MINMAX_SQL),
+    (features.scale_standard, features.SCALE_STANDARD_SQL),
+    (features.actor_scores, features.ACTOR_SCORES_SQL),
+    (features.cast_rating_potential, features.CAST_RATING_POTENTIAL_SQL),
+    (features.encoding_diagnostics_job, features.ENCODING_DIAGNOSTICS_JOB_SQL),
+    (features.linear_baseline, features.LINEAR_BASELINE_SQL),
 ]
 
 
@@ -44,3 +55,17 @@ CASES = [
 def test_job_matches_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_same_rows(job(spark, root), sql, root)
+
+
+def test_also_watched_and_decoration(spark, small, odd):
+    from reelkit.plans import recommend
+    for root in (small, odd):
+        assert_same_rows(recommend.also_watched(spark, root), recommend.ALSO_WATCHED_SQL, root)
+        assert_same_rows(recommend.decorate_recommendations(spark, root),
+                         recommend.DECORATE_RECOMMENDATIONS_SQL, root)
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_feature_parity_has_no_differences(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    assert features.feature_parity_check(spark, root).count() == 0
