@@ -82,3 +82,16 @@ def test_analytics_match_sql(spark, request, folder, name):
     root = request.getfixturevalue(folder)
     job = getattr(analytics, name)
     assert_same_rows(job(spark, root), getattr(analytics, name.upper() + "_SQL"), root)
+
+
+LANDING = ["split_ratings_job", "land_provider_documents", "enrich_catalog_incremental",
+           "enriched_upsert_from_docs", "rating_upsert_latest"]
+
+
+@pytest.mark.parametrize("name", LANDING)
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_landing_matches_sql(spark, request, folder, name):
+    from reelkit.plans import landing
+    root = request.getfixturevalue(folder)
+    job = getattr(landing, name)
+    assert_same_rows(job(spark, root), getattr(landing, name.upper() + "_SQL"), root)
