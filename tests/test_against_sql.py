@@ -95,3 +95,10 @@ def test_landing_matches_sql(spark, request, folder, name):
     root = request.getfixturevalue(folder)
     job = getattr(landing, name)
     assert_same_rows(job(spark, root), getattr(landing, name.upper() + "_SQL"), root)
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_similar_content_equals_all_pairs(spark, request, folder):
+    from reelkit.plans import recommend
+    root = request.getfixturevalue(folder)
+    assert_same_rows(recommend.similar_content(spark, root), recommend.SIMILAR_CONTENT_SQL, root)
