@@ -87,39 +87,60 @@ def strip_genre_prefix(genres: Column) -> Column:
                        .otherwise(g))
 
 
-def encode_requests(requests: DataFrame, genre_vocab: DataFrame, star_vocab: DataFrame,
-                    id_col: str = "request_id") -> DataFrame:
-    """Long-form features of requests, the one encoder for training and serving.
+NUMERIC_FEATURES = ["avg_rating", "year", "runtime", "cast_size"]
+
+
+def request_columns(requests: DataFrame, id_col: str = "request_id", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Requests reduced to the encoder's inputs: numbers with defaults and name tokens.
 
     ``requests`` has ``year``, ``runtime``, ``avg_rating``, ``genres`` and
-    ``cast`` arrays and an optional explicit ``cast_size``. Numeric defaults:
-    year 2000, runtime 95, rating 0; cast size is the explicit value if given,
-    else the cleaned cast length. Genres match the vocabulary exactly, with or
-    without a 'genre_' prefix; cast names are trimmed and matched exactly;
-    unknown names are ignored. Only non-zero features are emitted.
+    ``cast`` arrays and an optional explicit ``cast_size``. Defaults: year
+    2000, runtime 95, rating 0; cast size is the explicit value if given, else
+    the cleaned cast length. Genre tokens are 'genre:<name>' with an optional
+    'genre_' prefix removed; star tokens are 'star:<trimmed name>'. Tokens not
+    in the vocabulary are dropped later, by the vocabulary join or vectorizer.
     """
     cast = clean_request_cast(F.col("cast"))
     explicit = F.col("cast_size") if "cast_size" in requests.columns else F.lit(None).cast("int")
-    base = requests.select(
-        F.col(id_col),
+    genre_tokens = F.transform(F.array_distinct(strip_genre_prefix(F.col("genres"))),
+                               lambda g: F.concat(F.lit("genre:"), g))
+    star_tokens = F.transform(F.array_distinct(cast), lambda a: F.concat(F.lit("star:"), a))
+    return requests.select(
+        F.col(id_col), *keep,
+        F.coalesce(F.col("avg_rating").cast("double"), F.lit(0.0)).alias("avg_rating"),
         F.coalesce(F.col("year").cast("double"), F.lit(float(DEFAULT_YEAR))).alias("year"),
         F.coalesce(F.col("runtime").cast("double"), F.lit(DEFAULT_RUNTIME)).alias("runtime"),
-        F.coalesce(F.col("avg_rating").cast("double"), F.lit(0.0)).alias("avg_rating"),
         F.coalesce(explicit, F.size(cast)).cast("double").alias("cast_size"),
-        strip_genre_prefix(F.col("genres")).alias("_genres"),
-        cast.alias("_cast"),
+        F.concat(genre_tokens, star_tokens).alias("tokens"),
     )
+
+
+def token_vocabulary(genre_vocab: DataFrame, star_vocab: DataFrame) -> DataFrame:
+    """Token vocabulary of the flags: genres in name order, then stars in rank order."""
+    g = genre_vocab.select(F.concat(F.lit("genre:"), "genre").alias("token"),
+                           F.lit(0).alias("_part"), F.col("genre").alias("_o1"), F.lit(0).alias("_o2"))
+    order = F.col("rank") if "rank" in star_vocab.columns else F.lit(0)
+    s = star_vocab.select(F.concat(F.lit("star:"), "actor").alias("token"),
+                          F.lit(1).alias("_part"), F.col("actor").alias("_o1"), order.alias("_o2"))
+    return g.unionByName(s)
+
+
+def encode_requests(requests: DataFrame, genre_vocab: DataFrame, star_vocab: DataFrame,
+                    id_col: str = "request_id") -> DataFrame:
+    """Long-form features of requests: the same encoder as the model vectors.
+
+    Only non-zero features are emitted; unknown genres and actors are ignored.
+    """
+    base = request_columns(requests, id_col)
     numeric = base.select(id_col, F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).alias("value"))
         for c in ("year", "runtime", "avg_rating", "cast_size")])).alias("_f")).select(
         id_col, "_f.feature", "_f.value").where(F.col("value") != 0)
-    genres = (base.select(id_col, F.explode(F.array_distinct("_genres")).alias("genre"))
-              .join(F.broadcast(genre_vocab.select("genre")), "genre")
-              .select(id_col, F.concat(F.lit("genre:"), "genre").alias("feature"), F.lit(1.0).alias("value")))
-    stars = (base.select(id_col, F.explode(F.array_distinct("_cast")).alias("actor"))
-             .join(F.broadcast(star_vocab.select("actor")), "actor")
-             .select(id_col, F.concat(F.lit("star:"), "actor").alias("feature"), F.lit(1.0).alias("value")))
-    return numeric.unionByName(genres).unionByName(stars)
+    vocab = token_vocabulary(genre_vocab, star_vocab).select(F.col("token").alias("feature"))
+    flags = (base.select(id_col, F.explode("tokens").alias("feature"))
+             .join(F.broadcast(vocab), "feature")
+             .select(id_col, "feature", F.lit(1.0).alias("value")))
+    return numeric.unionByName(flags)
 
 
 def enriched_as_table_rows(movies: DataFrame, enriched: DataFrame) -> DataFrame:
