@@ -325,3 +325,9 @@ MODEL_QUALITY_GATE_SQL = q.with_(q.SPLIT, q.SIDE_STATS, REGRESSION_STANDIN_CTE)
              THEN 1 - sum((prediction - actual) ^ 2) / (var_pop(actual) * count(*)) END AS r2 FROM reg)
 SELECT n_rows, r2, coalesce(r2 >= 0.1, false) AS passed FROM m
 """
+
+
+def approx_distinct_raters(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """Distinct raters per movie from a HyperLogLog++ sketch with relative error ``rsd``."""
+    rows = Tables(spark, root).ratings.where(F.col("movie_id").isNotNull())
+    return rows.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("raters_est"))
