@@ -32,8 +32,8 @@ REGRESSOR_REFERENCE = dict(maxIter=2000, stepSize=0.01, maxDepth=6, subsamplingR
                            featureSubsetStrategy="sqrt", minInstancesPerNode=4, seed=42)
 CLASSIFIER_LIGHT = dict(maxIter=30, stepSize=0.1, maxDepth=4, subsamplingRate=0.8,
                         featureSubsetStrategy="sqrt", seed=42)
-REGRESSOR_LIGHT = dict(maxIter=40, stepSize=0.1, maxDepth=4, subsamplingRate=0.8,
-                       featureSubsetStrategy="sqrt", minInstancesPerNode=4, seed=42)
+REGRESSOR_LIGHT = dict(maxIter=60, stepSize=0.05, maxDepth=4, subsamplingRate=0.8,
+                       featureSubsetStrategy="all", minInstancesPerNode=4, seed=42)
 
 CLASSIFIER_NUMERIC = ["avg_rating", "year", "runtime", "cast_size"]
 REGRESSOR_NUMERIC = ["year", "runtime", "cast_size"]

@@ -93,12 +93,19 @@ def rating_regressor_training_job(spark: SparkSession, root: str, out_dir: str |
 
 
 def _bundle_dir(spark: SparkSession, root: str, kind: str) -> str:
+    """Folder of this session's saved bundle for ``kind``, training one if there is none.
+
+    Scoring only needs a saved model, so the regressor is trained here
+    without the quality gate; the gate belongs to the training job.
+    """
     key = (id(spark), root, kind)
     if key not in _TRAINED:
+        out = fresh_work_dir(spark, f"{kind}_bundle")
         if kind == "classifier":
-            hit_classifier_training_job(spark, root)
+            train_classifier(spark, root, out)
         else:
-            rating_regressor_training_job(spark, root)
+            train_regressor(spark, root, out)
+        _TRAINED[key] = out
     return _TRAINED[key]
 
 

@@ -331,3 +331,27 @@ def approx_distinct_raters(spark: SparkSession, root: str, rsd: float = 0.01) ->
     """Distinct raters per movie from a HyperLogLog++ sketch with relative error ``rsd``."""
     rows = Tables(spark, root).ratings.where(F.col("movie_id").isNotNull())
     return rows.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("raters_est"))
+
+
+def lite_model_build(spark: SparkSession, root: str, n: int = 10000, out_dir: str | None = None) -> DataFrame:
+    """Interaction table of the ``n`` most rated movies with dense indices; writes it and its index maps."""
+    from reelkit.session import fresh_work_dir
+    from reelkit.sources import write_table
+    out = out_dir or fresh_work_dir(spark, "lite_model")
+    table = st.lite_interactions(Tables(spark, root).ratings, n)
+    write_table(table, f"{out}/interactions")
+    table = spark.read.parquet(f"{out}/interactions")
+    write_table(table.select("movie_id", "movie_index").distinct(), f"{out}/movie_index")
+    write_table(table.select("user_id", "user_index").distinct(), f"{out}/user_index")
+    return table
+
+
+LITE_MODEL_BUILD_SQL = """
+WITH rows AS (SELECT * FROM ratings WHERE movie_id IS NOT NULL AND rating IS NOT NULL),
+top AS (SELECT movie_id FROM rows GROUP BY movie_id ORDER BY count(*) DESC, movie_id LIMIT 10000),
+cells AS (SELECT movie_id, user_id, sum(rating) AS rating FROM rows WHERE movie_id IN (SELECT movie_id FROM top)
+          GROUP BY movie_id, user_id)
+SELECT movie_id, user_id, rating, (dense_rank() OVER (ORDER BY movie_id) - 1)::INTEGER AS movie_index,
+       (dense_rank() OVER (ORDER BY user_id) - 1)::INTEGER AS user_index
+FROM cells
+"""
