@@ -132,7 +132,7 @@ def test_latest_rating_merge_is_order_free_and_idempotent(spark):
 def test_approx_neighbours_keep_recall_and_exact_cosine(spark, odd):
     ratings = spark.read.parquet(f"{odd}/ratings.parquet")
     exact = {(r.seed_id, r.movie_id): r.cosine for r in rc.also_watched(ratings).collect()}
-    approx = rc.approx_also_watched(ratings, light_user_rows=300).collect()
+    approx = rc.approx_also_watched(ratings).collect()
     assert all(abs(exact.get((r.seed_id, r.movie_id), r.cosine) - r.cosine) <= 1e-6 for r in approx)
     seeds: dict = {}
     for s, m in exact:
