@@ -1,10 +1,11 @@
-"""Global ranks and dense indices without a single-partition window.
+"""Global ranks, running sums and dense indices without a single-partition window.
 
-An unpartitioned ``row_number()`` window moves every row into one task. Here
-rows are range-partitioned on the sort keys instead, numbered inside each
-partition, and shifted by the row count of all earlier partitions. The
-offsets table has one row per partition, so its broadcast is bounded by the
-partition count, not by the data.
+An unpartitioned window moves every row into one task. Here rows are
+range-partitioned on the sort keys and written once with their partition
+number; both the partition totals and the rows are then read from that one
+table, so they always agree. Each partition is numbered or summed by itself
+and shifted by the totals of all earlier partitions. The offsets hold one row
+per partition, so their broadcast is bounded by the partition count.
 """
 
 from __future__ import annotations
@@ -12,13 +13,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOW_BITS = 8589934591  # 2^33 - 1: the in-partition row number of monotonically_increasing_id
+from reelkit.session import write_and_reread
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def running_sums(df: DataFrame, order: list[Column], cols: list[str],
+                 num_partitions: int | None = None) -> DataFrame:
+    """Add inclusive running sums ``<col>_cum`` of ``cols`` over all rows in ``order``.
+
+    ``order`` must end in a unique key so that the sums are stable. Nulls count as zero.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = write_and_reread(
+        df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()), "running_sums")
+    totals = ranged.groupBy("_pid").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(f"_t_{c}") for c in cols])
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
+                                      for c in cols])
+    inside = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    out = ranged.join(F.broadcast(offsets), "_pid")
+    return (out.withColumns({f"{c}_cum": F.coalesce(F.sum(c).over(inside), F.lit(0)) + F.col(f"_o_{c}")
+                             for c in cols})
+            .drop("_pid", *[f"_o_{c}" for c in cols]))
 
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
@@ -27,20 +42,8 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
 
     ``order`` must end in a unique key so that the numbering is stable.
     """
-    n = _partitions(df, num_partitions)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    mid = F.monotonically_increasing_id()
-    tagged = (ranged.withColumn("_mid", mid)
-              .withColumn("_pid", F.shiftright("_mid", 33))
-              .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
-    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, 0))
-         - F.col("_n")).alias("_offset"))
-    return (tagged.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("bigint"))
-            .drop("_mid", "_pid", "_local", "_offset"))
+    counted = running_sums(df.withColumn("_one", F.lit(1)), order, ["_one"], num_partitions)
+    return counted.withColumn(name, F.col("_one_cum").cast("bigint")).drop("_one", "_one_cum")
 
 
 def dense_index(keys: DataFrame, key: str, name: str,

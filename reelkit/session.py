@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -60,27 +59,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder under which jobs write their tables.
-
-    It is the parent of the session's checkpoint folder setting, so it lies
-    on the same shared storage.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        ensure_checkpoint_dir(spark)
-        configured = spark.conf.get("spark.checkpoint.dir")
-    return configured.rstrip("/")
+    """The shared folder under which jobs write their tables: the checkpoint folder of the session."""
+    return ensure_checkpoint_dir(spark).rstrip("/")
 
 
 def fresh_work_dir(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of ``job`` on the shared storage."""
-    path = f"{shared_root(spark)}/reelkit-runs/{job}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, unique location for one run of ``job`` on the shared storage.
+
+    Only the name is made here; Spark's writers create the folder on whatever
+    storage the checkpoint folder lies.
+    """
+    return f"{shared_root(spark)}/reelkit-runs/{job}/{uuid.uuid4().hex}"
 
 
 def checkpoint(df, eager: bool = True):
     """Cut the lineage of ``df`` with a reliable checkpoint."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+def write_and_reread(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet on the shared storage and read it back.
+
+    Later uses see one fixed result, whatever executor is lost, and Spark
+    knows the real size of the table when it plans a join with it.
+    """
+    path = fresh_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
