@@ -29,7 +29,9 @@ ALL_COMMON = sorted({w for words in COMMON_WORDS.values() for w in words.split()
 CLASSES = ("space", "upper", "digit", "point", "symbol", "other")
 MIN_WORDS, MAX_REPEATED = 50, 0.5
 #: Largest Jensen-Shannon distances (0 to 1) from the nearest language.
-MAX_CLASS_DISTANCE, MAX_WORD_DISTANCE = 0.25, 0.5
+MAX_CLASS_DISTANCE, MAX_WORD_DISTANCE = 0.28, 0.265
+#: Common words say too little about shorter texts.
+MIN_WORDS_FOR_COMMON = 150
 
 #: What is left of a text without these has its capitals, digits, points and symbols only.
 _COMMON_CHARACTERS = r"[^!-`{-~]++"
@@ -121,7 +123,8 @@ def judge(docs: DataFrame, max_class: float = MAX_CLASS_DISTANCE, max_word: floa
     """Counts and verdict of every document: id, the counts, class_distance, word_distance, base_failed and kept.
 
     A document fails the base rules with fewer than 50 words or over half of
-    them repeated. Distances are those from the nearest language; they are null,
+    them repeated. Others are rejected if they are too far from all languages,
+    by common words only from ``MIN_WORDS_FOR_COMMON`` words on. Distances are those from the nearest language; they are null,
     and nothing more is rejected, where no language has documents.
     """
     measured = write_and_reread(measures(docs, id_col), "rule_measures")
@@ -142,6 +145,6 @@ def judge(docs: DataFrame, max_class: float = MAX_CLASS_DISTANCE, max_word: floa
             .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                         | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")))
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("class_distance") <= max_class, F.lit(True))
-                        & F.coalesce(F.col("word_distance") <= max_word, F.lit(True)))
+                        & F.coalesce((F.col("word_distance") <= max_word) | (F.col("n_words") < MIN_WORDS_FOR_COMMON), F.lit(True)))
             .select(id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance",
                     "word_distance", "base_failed", "kept"))
