@@ -255,30 +255,38 @@ def masked(text: str, spans: list[Span]) -> str:
     return "".join(out) + text[done:]
 
 
-def detect(docs: DataFrame, weights: np.ndarray | None = None, id_col: str = "doc_id", with_text: bool = False) -> DataFrame:
-    """Spans of every whole text: (id, base, spans) and, if asked for, the masked text.
+def detect(docs: DataFrame, weights: np.ndarray | None = None, id_col: str = "doc_id") -> DataFrame:
+    """Spans of every whole text: (id, base, spans). A null text counts as empty.
 
-    ``base`` and ``spans`` list kind:start:end, in code points with the end
-    exclusive, joined by commas. A null text counts as empty when searched,
-    and stays null when masked.
+    Both list kind:start:end, in code points with the end exclusive, joined by commas.
     """
     shared = docs.sparkSession.sparkContext.broadcast(train(made_up_lines()) if weights is None else weights)
     joined = lambda spans: ",".join(f"{k}:{a}:{b}" for a, b, k in spans)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            base, every, texts = [], [], []
-            for value in batch.column(1):
-                text = value.as_py()
-                known, spans = find_spans(text or "", shared.value)
-                base.append(joined(known))
-                every.append(joined(spans))
-                if with_text:
-                    texts.append(text and masked(text, spans))
+            found = [find_spans(t.as_py() or "", shared.value) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(base, pa.string()), pa.array(every, pa.string()),
-                 *[pa.array(texts, pa.string())] * with_text], [id_col, "base", "spans", *["masked"] * with_text])
+                [batch.column(0), *(pa.array([joined(x[k]) for x in found], pa.string()) for k in (0, 1))],
+                [id_col, "base", "spans"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, "text").mapInArrow(
-        run, f"`{id_col}` {kind}, base string, spans string" + ", masked string" * with_text)
+    return docs.select(id_col, "text").mapInArrow(run, f"`{id_col}` {kind}, base string, spans string")
+
+
+def mask(docs: DataFrame, weights: np.ndarray | None = None) -> DataFrame:
+    """``docs`` with personal data in ``text`` masked and ``n_chars``, if there, set anew. A null text stays null."""
+    shared = docs.sparkSession.sparkContext.broadcast(train(made_up_lines()) if weights is None else weights)
+    text_at, chars_at = (docs.columns.index(c) if c in docs.columns else None for c in ("text", "n_chars"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [t.as_py() for t in batch.column(text_at)]
+            texts = [t and masked(t, find_spans(t, shared.value)[1]) for t in texts]
+            columns = batch.columns
+            columns[text_at] = pa.array(texts, pa.string())
+            if chars_at is not None:
+                columns[chars_at] = pa.array([None if t is None else len(t) for t in texts], columns[chars_at].type)
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+
+    return docs.mapInArrow(run, docs.schema)

@@ -146,3 +146,20 @@ def score(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
                 [batch.column(0), pa.array(np.concatenate(parts or [np.zeros(0)]).astype(np.float64))], ["doc_id", "score"])
 
     return _inputs(docs).mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+
+
+def keep(docs: DataFrame, model: FactorisationMachine, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose text scores ``least`` or more."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    stated = "n_chars" in docs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, len(batch), 256):
+                part = batch.slice(k, 256)
+                chars = part.column("n_chars").to_pylist() if stated else [None] * len(part)
+                x = np.stack([features((t or "").encode("utf-8", "replace"), c)
+                              for t, c in zip(part.column("text").to_pylist(), chars)])
+                yield part.filter(pa.array(shared.value.scores(x) >= least))
+
+    return docs.mapInArrow(run, docs.schema)
