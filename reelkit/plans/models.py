@@ -37,8 +37,9 @@ def _encode(inputs: DataFrame, label: str) -> DataFrame:
     return fe.request_columns(labelled, "movie_id", keep=("split", "label"))
 
 
-def train_classifier(spark: SparkSession, root: str, out_dir: str, params: dict | None = None) -> DataFrame:
-    """Fit the hit classifier on the training side, save it, return test-side scores."""
+def train_classifier(spark: SparkSession, root: str, out_dir: str,
+                     params: dict | None = None) -> tuple[md.Bundle, DataFrame]:
+    """Fit the hit classifier on the training side and save it; return it with its test-side scores."""
     t = Tables(spark, root)
     inputs, thresholds = _side_inputs(t)
     write_table(thresholds, f"{out_dir}/thresholds")
@@ -49,46 +50,48 @@ def train_classifier(spark: SparkSession, root: str, out_dir: str, params: dict
     bundle = md.Bundle(model, vocab, md.CLASSIFIER_NUMERIC, spark.read.parquet(f"{out_dir}/thresholds"))
     bundle.save(f"{out_dir}/classifier")
     scored = md.hit_probability(model, encoded.where(F.col("split") == "test"))
-    return scored.select("movie_id", F.col("label").cast("int").alias("label"), "probability",
-                         (F.col("probability") > 0.5).cast("int").alias("prediction"))
+    return bundle, scored.select("movie_id", F.col("label").cast("int").alias("label"), "probability",
+                                 (F.col("probability") > 0.5).cast("int").alias("prediction"))
 
 
 def hit_classifier_training_job(spark: SparkSession, root: str, out_dir: str | None = None,
                                 params: dict | None = None) -> DataFrame:
     """Train, save and evaluate the hit classifier; return one scored row per test movie."""
     out = out_dir or fresh_work_dir(spark, "hit_classifier")
-    scored = train_classifier(spark, root, out, params)
+    _, scored = train_classifier(spark, root, out, params)
     write_table(scored, f"{out}/test_scores")
     scored = spark.read.parquet(f"{out}/test_scores")
     write_table(ev.confusion_matrix(scored), f"{out}/confusion_matrix")
     write_table(ev.roc_auc(scored.withColumn("score", F.col("probability"))), f"{out}/auc")
-    _TRAINED[(id(spark), root, "classifier")] = out
+    _TRAINED[(spark.sparkContext.applicationId, root, "classifier")] = out
     return scored
 
 
-def train_regressor(spark: SparkSession, root: str, out_dir: str, params: dict | None = None) -> DataFrame:
-    """Fit the rating regressor on the training side, save it, return test-side predictions."""
+def train_regressor(spark: SparkSession, root: str, out_dir: str,
+                    params: dict | None = None) -> tuple[md.Bundle, DataFrame]:
+    """Fit the rating regressor on the training side and save it; return it with its test-side predictions."""
     t = Tables(spark, root)
     inputs, _ = _side_inputs(t)
     encoded = _encode(inputs, "avg_rating")
     vocab = md.Vocabulary.from_tables(fe.genre_vocabulary(t.movies),
                                       fe.top_actors(t.enriched_movies, fe.STAR_VOCAB_REGRESSOR))
     model = md.fit(encoded.where(F.col("split") == "train"), vocab, md.REGRESSOR_NUMERIC, md.regressor(params))
-    md.Bundle(model, vocab, md.REGRESSOR_NUMERIC).save(f"{out_dir}/regressor")
+    bundle = md.Bundle(model, vocab, md.REGRESSOR_NUMERIC)
+    bundle.save(f"{out_dir}/regressor")
     scored = md.rating_prediction(model, encoded.where(F.col("split") == "test"))
-    return scored.select("movie_id", F.col("label").alias("actual"), "prediction")
+    return bundle, scored.select("movie_id", F.col("label").alias("actual"), "prediction")
 
 
 def rating_regressor_training_job(spark: SparkSession, root: str, out_dir: str | None = None,
                                   params: dict | None = None, min_r2: float = ev.R2_GATE) -> DataFrame:
     """Train, save and evaluate the rating regressor; fail the run below the R² gate."""
     out = out_dir or fresh_work_dir(spark, "rating_regressor")
-    scored = train_regressor(spark, root, out, params)
+    _, scored = train_regressor(spark, root, out, params)
     write_table(scored, f"{out}/test_predictions")
     scored = spark.read.parquet(f"{out}/test_predictions")
     write_table(ev.regression_metrics(scored), f"{out}/regression_metrics")
     enforce_gate(ev.quality_gate(scored, min_r2=min_r2))
-    _TRAINED[(id(spark), root, "regressor")] = out
+    _TRAINED[(spark.sparkContext.applicationId, root, "regressor")] = out
     return scored
 
 
@@ -98,7 +101,7 @@ def _bundle_dir(spark: SparkSession, root: str, kind: str) -> str:
     Scoring only needs a saved model, so the regressor is trained here
     without the quality gate; the gate belongs to the training job.
     """
-    key = (id(spark), root, kind)
+    key = (spark.sparkContext.applicationId, root, kind)
     if key not in _TRAINED:
         out = fresh_work_dir(spark, f"{kind}_bundle")
         if kind == "classifier":
@@ -164,18 +167,12 @@ def predict_rating_batch(spark: SparkSession, root: str, regressor_dir: str | No
 
 
 def model_bundle_roundtrip(spark: SparkSession, root: str) -> DataFrame:
-    """Scores of the trained bundles and of their saved-and-reloaded copies, side by side."""
+    """Scores of the models as trained in this session and of their saved-and-reloaded copies, side by side."""
     t = Tables(spark, root)
     out = fresh_work_dir(spark, "bundles")
-    inputs, thresholds = _side_inputs(t)
-    clf_model_dir, reg_model_dir = f"{out}/classifier_run", f"{out}/regressor_run"
-    train_classifier(spark, root, clf_model_dir)
-    train_regressor(spark, root, reg_model_dir)
-    clf, reg = load_bundles(spark, root, clf_model_dir, reg_model_dir)
-    clf.save(f"{out}/copy/classifier")
-    reg.save(f"{out}/copy/regressor")
-    clf2 = md.Bundle.load(spark, f"{out}/copy/classifier", with_thresholds=True)
-    reg2 = md.Bundle.load(spark, f"{out}/copy/regressor")
+    clf, _ = train_classifier(spark, root, out)
+    reg, _ = train_regressor(spark, root, out)
+    clf2, reg2 = load_bundles(spark, root, out, out)
     requests = _requests(t)
     a = score_hits(requests, clf, reg).select("request_id", "probability", "rating_input")
     b = score_hits(requests, clf2, reg2).select("request_id", F.col("probability").alias("probability_reloaded"),

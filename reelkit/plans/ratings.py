@@ -15,7 +15,8 @@ from reelkit.operators import labels as lb
 from reelkit.operators import splits as sp
 from reelkit.operators import stats as st
 from reelkit.plans import sqlparts as q
-from reelkit.sources import Tables
+from reelkit.session import fresh_work_dir
+from reelkit.sources import Tables, write_table
 
 
 def movie_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -54,9 +55,11 @@ FROM (SELECT count(*) AS movies FROM movies) m,
 """
 
 
-def merge_chunk_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Per-movie average and count merged from partial chunk statistics."""
-    return st.merge_partial_stats(Tables(spark, root).chunk_stats)
+def merge_chunk_stats(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Per-movie average and count merged from partial chunk statistics, written as one table."""
+    path = f"{out_dir or fresh_work_dir(spark, 'merged_stats')}/movie_stats"
+    write_table(st.merge_partial_stats(Tables(spark, root).chunk_stats), path)
+    return spark.read.parquet(path)
 
 
 MERGE_CHUNK_STATS_SQL = """
@@ -335,7 +338,6 @@ def approx_distinct_raters(spark: SparkSession, root: str, rsd: float = 0.01) ->
 
 def lite_model_build(spark: SparkSession, root: str, n: int = 10000, out_dir: str | None = None) -> DataFrame:
     """Interaction table of the ``n`` most rated movies with dense indices; writes it and its index maps."""
-    from reelkit.session import fresh_work_dir
     from reelkit.sources import write_table
     out = out_dir or fresh_work_dir(spark, "lite_model")
     table = st.lite_interactions(Tables(spark, root).ratings, n)
