@@ -37,10 +37,13 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as many rows as the mix takes of it; documents that it doesn't take go."""
+    """Give each document as many rows as the mix takes of it; documents that it doesn't take go.
+
+    The table of copies grows with the documents, so it is merged at every size and never broadcast.
+    """
     copies = write_and_reread(mixing.mix(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies"))
                               .where("_copies > 0"), "mixed_copies")
-    return (docs.select(*COLUMNS).join(copies, "doc_id")
+    return (docs.select(*COLUMNS).join(copies.hint("merge"), "doc_id")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*COLUMNS))
 
 
