@@ -205,9 +205,8 @@ def test_classifier_on_held_out_rows(spark):
     assert sum((r.score >= 0.5) == r.doc_id % 2 for r in held) >= 0.95 * len(held)
 
 
-def test_scores_equal_a_direct_count(spark, texts):
-    some = [t for t in texts if t is None or len(t) < 3000] * 2
-    got = {r.doc_id: r for r in ngrams.score(table(spark, some)).collect()}
+def assert_direct_count(some, rows):
+    got = {r.doc_id: r for r in rows}
     docs = [(t or "").encode().lower().split() for t in some]
     uni, two = Counter(w for d in docs for w in d), Counter(p for d in docs for p in zip(d, d[1:]))
     total = sum(uni.values())
@@ -223,6 +222,21 @@ def test_scores_equal_a_direct_count(spark, texts):
         assert got[i].n_words == len(d) and abs(got[i].log_score - want) <= 1e-3 * max(1, abs(want))
 
 
+def test_scores_equal_a_direct_count(spark, texts):
+    some = [t for t in texts if t is None or len(t) < 3000] * 2
+    assert_direct_count(some, ngrams.score(table(spark, some)).collect())
+
+
+def test_rare_words_and_their_pairs_count_in_every_chunk(spark):
+    common = ["the " * 4000] * 40
+    some = [*common, "rare words meet", "here rare words meet too", "qzx vkj wpf", None]
+    assert 2 * 65536 < sum(len((t or "").split()) for t in some)  # each rare word is less than one in 65,536
+    rows = ngrams.score(table(spark, some), chunk_bytes=100_000).collect()
+    assert_direct_count(some, rows)
+    mean = {r.doc_id: r.mean_log_score for r in rows}
+    assert mean[42] < mean[41] < mean[40] < mean[0]
+
+
 def test_license_notices_with_gaps_and_repeats(spark):
     mit = licenses.TEMPLATES["MIT"]
     texts = [f"some words. {mit}.", f"{mit} {mit}", mit.replace("the", "the well known").upper(), "license to drive", None, "",
