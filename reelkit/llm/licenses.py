@@ -12,6 +12,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,9 +36,8 @@ TEMPLATES = {
            "that the following conditions are met",
     "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "reserved": "All rights reserved",
 }
-#: Every template has one of these, and texts without any are passed over.
-MARKERS = (b"licens", b"permission", b"redistribution")
 MIN_COVERAGE = 0.8
 #: So many words that no template has may stand within a notice.
 MAX_STRANGE_WORDS = 4
@@ -88,15 +88,48 @@ def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
 
 _TEMPLATE_WORDS = {name: [w for w, _, _ in _words(text)] for name, text in TEMPLATES.items()}
 _ALL_WORDS = {w for words in _TEMPLATE_WORDS.values() for w in words}
+#: Template words that most English texts have; a search for notices starts from others where it can.
+_FREQUENT = set("a above all an and any at by can for free general in is it later of or that the this to under use with "
+                "without work you".split())
+
+
+@cache
+def marks(min_coverage: float) -> dict[str, tuple[int, dict[str, list[int]]]]:
+    """Per template the least number of words to match, and words of which every such match has one, with their places.
+
+    If ``k`` words may be missing, one of any ``k + 1`` is there; the rarer ones are taken.
+    """
+    out = {}
+    for name, words in _TEMPLATE_WORDS.items():
+        least = next((n for n in range(1, len(words)) if n / len(words) >= min_coverage), len(words))
+        rarest = sorted(range(len(words)), key=lambda i: (words[i] in _FREQUENT, -len(words[i]), i))
+        places: dict[str, list[int]] = {}
+        for i in rarest[:len(words) - least + 1]:
+            places.setdefault(words[i], []).append(i)
+        out[name] = least, places
+    return out
+
+
+def _matches(names: list[str], min_coverage: float) -> list[tuple[int, int, int, str]]:
+    """Alignments that cover enough of a template: (words matched, first, last, license), the best first."""
+    found = []
+    for name, (least, places) in marks(min_coverage).items():
+        if not places.keys().isdisjoint(names):
+            matched = align(names, _TEMPLATE_WORDS[name])
+            if len(matched) >= least:
+                found.append((len(matched), matched[0][0], matched[-1][0], name))
+    return sorted(found, key=lambda x: (-x[0], x[2] - x[1], x[0] / -len(_TEMPLATE_WORDS[x[3]]), x))
 
 
 def notices(text: str, min_coverage: float = MIN_COVERAGE) -> list[tuple[str, float, int, int]]:
     """Licenses stated in a text: (license, coverage, start, end), in code points.
 
-    A stretch of template words is aligned with every template, and the one
-    that matches the most words is stated, if enough of it is covered; the
-    rest of the stretch on either side is searched again.
+    In each stretch of template words, the alignments that match the most words
+    are stated, as far as they don't overlap; what is left of the stretch
+    between them is searched again.
     """
+    if {w.lower() for w in _WORD.findall(text)}.isdisjoint(w for _, places in marks(min_coverage).values() for w in places):
+        return []
     stretches: list[list[tuple[str, int, int]]] = []
     strange = MAX_STRANGE_WORDS + 1
     for word in _words(text):
@@ -110,19 +143,15 @@ def notices(text: str, min_coverage: float = MIN_COVERAGE) -> list[tuple[str, fl
     out = []
     while stretches:
         part = stretches.pop()
-        names, best = [w for w, _, _ in part], (0, 0.0, "", [])
-        if not any(m.decode() in w for w in names for m in MARKERS):
-            continue
-        for name, template in _TEMPLATE_WORDS.items():
-            matched = align(names, template)
-            share = len(matched) / len(template)
-            if share >= min_coverage:
-                best = max(best, (len(matched), share, name, matched))
-        if best[3]:
-            _, share, name, matched = best
-            first, last = matched[0][0], matched[-1][0]
-            out.append((name, share, part[first][1], part[last][2]))
-            stretches += [x for x in (part[:first], part[last + 1:]) if x]
+        taken, spans = bytearray(len(part)), []
+        for n, first, last, name in _matches([w for w, _, _ in part], min_coverage):
+            if not any(taken[first:last + 1]):
+                taken[first:last + 1] = b"\1" * (last + 1 - first)
+                spans.append((first, last))
+                out.append((name, n / len(_TEMPLATE_WORDS[name]), part[first][1], part[last][2]))
+        if spans:
+            edges = [(-1, -1), *sorted(spans), (len(part), len(part))]
+            stretches += [part[a + 1:b] for (_, a), (b, _) in zip(edges, edges[1:]) if a + 1 < b]
     return sorted(out, key=lambda x: x[2])
 
 
@@ -137,12 +166,9 @@ def scan(docs: DataFrame, min_coverage: float = MIN_COVERAGE, id_col: str = "doc
         for batch in batches:
             at, rows = [], []
             for k, value in enumerate(batch.column(1)):
-                text = value.as_py() or b""
-                lowered = text.lower()
-                if any(m in lowered for m in MARKERS):
-                    found = notices(text.decode("utf-8", "replace"), min_coverage)
-                    at += [k] * len(found)
-                    rows += found
+                found = notices((value.as_py() or b"").decode("utf-8", "replace"), min_coverage)
+                at += [k] * len(found)
+                rows += found
             columns = list(zip(*rows)) or [(), (), (), ()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(at, pa.int64())), pa.array(columns[0], pa.string()),

@@ -246,6 +246,15 @@ def test_license_notices_with_gaps_and_repeats(spark):
                    (6, "GPL-text", 0, len(texts[6]))]
 
 
+@pytest.mark.parametrize("text, names", [
+    ("Distributed under CC BY-NC 4.0", ["CC-BY-NC-4.0"]),
+    ("Released under the MIT Licence", ["MIT"]),
+    ("Some prose. All rights reserved.", ["reserved"]),
+])
+def test_notices_that_miss_a_word(text, names):
+    assert [name for name, *_ in licenses.notices(text)] == names
+
+
 def test_alignment_takes_the_longest_common_order():
     a, b = "x a b c y d".split(), "a q b d c".split()
     assert [a[i] for i, _ in licenses.align(a, b)] in (["a", "b", "c"], ["a", "b", "d"])
