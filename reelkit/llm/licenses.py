@@ -3,7 +3,9 @@
 Words that are unique in both a text and a template anchor the alignment. The
 longest run of anchors in the same order in both is kept, and the gaps between
 them are aligned in the same way again. The share of the template's words that
-find their place is its coverage of the text.
+find their place is its coverage of the text. Each template is aligned within
+windows of about its own length, so notices that repeat don't hide each other's
+anchors.
 """
 
 from __future__ import annotations
@@ -87,6 +89,7 @@ def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
 
 
 _TEMPLATE_WORDS = {name: [w for w, _, _ in _words(text)] for name, text in TEMPLATES.items()}
+_TEMPLATE_COUNTS = {name: Counter(words) for name, words in _TEMPLATE_WORDS.items()}
 _ALL_WORDS = {w for words in _TEMPLATE_WORDS.values() for w in words}
 #: Template words that most English texts have; a search for notices starts from others where it can.
 _FREQUENT = set("a above all an and any at by can for free general in is it later of or that the this to under use with "
@@ -111,14 +114,31 @@ def marks(min_coverage: float) -> dict[str, tuple[int, dict[str, list[int]]]]:
 
 
 def _matches(names: list[str], min_coverage: float) -> list[tuple[int, int, int, str]]:
-    """Alignments that cover enough of a template: (words matched, first, last, license), the best first."""
-    found = []
-    for name, (least, places) in marks(min_coverage).items():
-        if not places.keys().isdisjoint(names):
-            matched = align(names, _TEMPLATE_WORDS[name])
-            if len(matched) >= least:
-                found.append((len(matched), matched[0][0], matched[-1][0], name))
-    return sorted(found, key=lambda x: (-x[0], x[2] - x[1], x[0] / -len(_TEMPLATE_WORDS[x[3]]), x))
+    """Alignments that cover enough of a template: (words matched, first, last, license), the best first.
+
+    The whole of ``names`` is aligned only if no window around a mark has a match.
+    """
+    at: dict[str, list[int]] = {}
+    for i, word in enumerate(names):
+        at.setdefault(word, []).append(i)
+    windows, whole = set(), set()
+    for name, (_, places) in marks(min_coverage).items():
+        n = len(_TEMPLATE_WORDS[name])
+        for word in places.keys() & at.keys():
+            whole.add((name, 0, len(names)))
+            windows |= {(name, max(i - p - more, 0), min(i - p + n + more, len(names)))
+                        for i in at[word] for p in places[word] for more in (0, n // 2)}
+    for spans in (windows, whole):
+        found = set()
+        for name, a, b in spans:
+            part, least = names[a:b], marks(min_coverage)[name][0]
+            if (Counter(part) & _TEMPLATE_COUNTS[name]).total() >= least:
+                matched = align(part, _TEMPLATE_WORDS[name])
+                if len(matched) >= least:
+                    found.add((len(matched), a + matched[0][0], a + matched[-1][0], name))
+        if found:
+            return sorted(found, key=lambda x: (-x[0], x[2] - x[1], x[0] / -len(_TEMPLATE_WORDS[x[3]]), x))
+    return []
 
 
 def notices(text: str, min_coverage: float = MIN_COVERAGE) -> list[tuple[str, float, int, int]]:

@@ -250,8 +250,12 @@ def test_license_notices_with_gaps_and_repeats(spark):
     ("Distributed under CC BY-NC 4.0", ["CC-BY-NC-4.0"]),
     ("Released under the MIT Licence", ["MIT"]),
     ("Some prose. All rights reserved.", ["reserved"]),
+    ("This software includes foo, released under the MIT License, and bar, released under the MIT License, to be used freely.",
+     ["MIT", "MIT"]),
+    ("The software has these parts: " + "".join(f"part{k} is released under the MIT License, and " for k in range(50)) + "any other.",
+     ["MIT"] * 50),
 ])
-def test_notices_that_miss_a_word(text, names):
+def test_notices_that_miss_a_word_or_repeat_in_prose(text, names):
     assert [name for name, *_ in licenses.notices(text)] == names
 
 
