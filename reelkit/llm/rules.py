@@ -125,7 +125,8 @@ def judge(docs: DataFrame, max_class: float = MAX_CLASS_DISTANCE, max_word: floa
     A document fails the base rules with fewer than 50 words or over half of
     them repeated. Others are rejected if they are too far from all languages,
     by common words only from ``MIN_WORDS_FOR_COMMON`` words on. Distances are those from the nearest language; they are null,
-    and nothing more is rejected, where no language has documents.
+    and nothing more is rejected, where no language has documents. A document whose ``lang`` is null or has no reference
+    is never rejected by common words, as it may share none with the languages that have one; all other rules hold for it.
     """
     measured = write_and_reread(measures(docs, id_col), "rule_measures")
     known = references(measured)
@@ -144,7 +145,8 @@ def judge(docs: DataFrame, max_class: float = MAX_CLASS_DISTANCE, max_word: floa
                                                   for _, q in known.values()]))
             .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                         | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")))
+            .withColumn("_comparable", F.coalesce(F.col("lang").isin(*known), F.lit(False)) & (F.col("n_words") >= MIN_WORDS_FOR_COMMON))
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("class_distance") <= max_class, F.lit(True))
-                        & F.coalesce((F.col("word_distance") <= max_word) | (F.col("n_words") < MIN_WORDS_FOR_COMMON), F.lit(True)))
+                        & F.coalesce((F.col("word_distance") <= max_word) | ~F.col("_comparable"), F.lit(True)))
             .select(id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance",
                     "word_distance", "base_failed", "kept"))

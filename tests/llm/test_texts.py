@@ -184,6 +184,18 @@ def test_masking_keeps_other_columns(spark):
     assert [(r.text, r.n_chars, r.score) for r in got] == [("mail [email] now", 16, "y"), (None, None, "y"), ("clean", 5, "y")]
 
 
+def test_languages_without_a_reference_are_not_held_to_common_words(spark):
+    rng = random.Random(5)
+    common = rules.COMMON_WORDS["en"].split()
+    english = [" ".join(rng.choice(common) if k % 2 else words(rng, 1) for k in range(200)) for _ in range(20)]
+    other = " ".join(words(rng, 1, "klmnopqrst") + "u" for _ in range(200))
+    docs = table(spark, [*english, other, other, other]).withColumn(
+        "lang", F.when(F.col("doc_id") == 20, "fi").when(F.col("doc_id") == 21, F.lit(None)).otherwise("en"))
+    got = {r.doc_id: r for r in rules.judge(docs).where("doc_id >= 20").collect()}
+    assert all(r.word_distance > rules.MAX_WORD_DISTANCE and not r.base_failed for r in got.values())
+    assert [got[k].kept for k in (20, 21, 22)] == [True, True, False]
+
+
 def test_pair_products_equal_the_plain_sum():
     rng = np.random.default_rng(1)
     x, n = np.zeros((2, quality.FEATURES)), 12
