@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkit.llm import bpe, licenses, mixing, neighbours, ngrams, pii, quality, rules, simhash, warc
+from reelkit.llm import (bpe, licenses, mixing, neighbours, ngrams, packing, pii, quality, rules, simhash, warc)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -72,3 +72,26 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return rules.judge(read(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "class_distance", "word_distance")
+
+
+def periodic_run_digests(found: DataFrame) -> DataFrame:
+    """What ``periodicity.find_runs`` found, in short: each document's number of runs, its longest run, and digests.
+
+    The longest run is that of the smallest start, then period, where several are as long; without runs it is null.
+    """
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("less"), r["start"], r["period"], r["length"])))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    start, period, length = longest["start"], longest["period"], longest["length"]
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), start.alias("start"), length.alias("length"),
+        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies when all are packed into training sequences."""
+    return packing.pack(read(spark, folder, "documents")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
