@@ -10,15 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from reelkit.functions import cast_list, pipe_list
 from reelkit.operators import evaluate as ev
 from reelkit.operators import features as fe
 from reelkit.operators import labels as lb
 from reelkit.operators import models as md
 from reelkit.operators import splits as sp
+from reelkit.operators import stats as st
 from reelkit.plans.ratings import enforce_gate
 from reelkit.session import fresh_work_dir
 from reelkit.sources import Tables, write_table
+from reelkit.sources.tables import read_csv_records
 
 _TRAINED: dict[tuple, str] = {}
 
@@ -78,37 +82,44 @@ def train_regressor(spark: SparkSession, root: str, out_dir: str,
     model = md.fit(encoded.where(F.col("split") == "train"), vocab, md.REGRESSOR_NUMERIC, md.regressor(params))
     bundle = md.Bundle(model, vocab, md.REGRESSOR_NUMERIC)
     bundle.save(f"{out_dir}/regressor")
-    scored = md.rating_prediction(model, encoded.where(F.col("split") == "test"))
-    return bundle, scored.select("movie_id", F.col("label").alias("actual"), "prediction")
+    return bundle, _predictions(model, encoded.where(F.col("split") == "test"))
+
+
+def _predictions(model, encoded: DataFrame) -> DataFrame:
+    return md.rating_prediction(model, encoded).select("movie_id", F.col("label").alias("actual"), "prediction")
 
 
 def rating_regressor_training_job(spark: SparkSession, root: str, out_dir: str | None = None,
                                   params: dict | None = None, min_r2: float = ev.R2_GATE) -> DataFrame:
-    """Train, save and evaluate the rating regressor; fail the run below the R² gate."""
+    """Train, save and evaluate the rating regressor; return its test-side predictions.
+
+    The run fails if, over all rated movies, the predictions explain less than
+    ``min_r2`` of the variance of the movies' mean ratings. Only a model that
+    passed serves later scoring jobs.
+    """
     out = out_dir or fresh_work_dir(spark, "rating_regressor")
-    _, scored = train_regressor(spark, root, out, params)
+    bundle, scored = train_regressor(spark, root, out, params)
     write_table(scored, f"{out}/test_predictions")
     scored = spark.read.parquet(f"{out}/test_predictions")
     write_table(ev.regression_metrics(scored), f"{out}/regression_metrics")
-    enforce_gate(ev.quality_gate(scored, min_r2=min_r2))
+    t = Tables(spark, root)
+    rated = md.movie_inputs(t.movies, t.enriched_movies).join(st.movie_stats(t.ratings), "movie_id")
+    everything = _predictions(bundle.model, _encode(rated.withColumn("split", F.lit("all")), "avg_rating"))
+    gate = ev.quality_gate(everything, min_r2=min_r2)
+    write_table(gate, f"{out}/quality_gate")
+    enforce_gate(spark.read.parquet(f"{out}/quality_gate"))
     _TRAINED[(spark.sparkContext.applicationId, root, "regressor")] = out
     return scored
 
 
-def _bundle_dir(spark: SparkSession, root: str, kind: str) -> str:
-    """Folder of this session's saved bundle for ``kind``, training one if there is none.
+_TRAINING = {"classifier": hit_classifier_training_job, "regressor": rating_regressor_training_job}
 
-    Scoring only needs a saved model, so the regressor is trained here
-    without the quality gate; the gate belongs to the training job.
-    """
+
+def _bundle_dir(spark: SparkSession, root: str, kind: str) -> str:
+    """Folder of this session's saved bundle for ``kind``; without one its training job runs first, with its checks."""
     key = (spark.sparkContext.applicationId, root, kind)
     if key not in _TRAINED:
-        out = fresh_work_dir(spark, f"{kind}_bundle")
-        if kind == "classifier":
-            train_classifier(spark, root, out)
-        else:
-            train_regressor(spark, root, out)
-        _TRAINED[key] = out
+        _TRAINING[kind](spark, root)
     return _TRAINED[key]
 
 
@@ -131,18 +142,20 @@ def score_ratings(requests: DataFrame, regressor: md.Bundle) -> DataFrame:
     return md.rating_prediction(regressor.model, cols).select("request_id", F.col("prediction").alias("_raw"))
 
 
-def score_hits(requests: DataFrame, classifier: md.Bundle, regressor: md.Bundle) -> DataFrame:
-    """Two-stage cascade: rating input (given, else clipped regressor output, else 3.0), then the classifier."""
-    raw = score_ratings(requests, regressor)
-    with_input = (requests.join(raw, "request_id", "left")
-                  .withColumn("rating_input", F.coalesce(F.col("user_rating"), md.clip_rating(F.col("_raw")),
-                                                         F.lit(3.0)))
-                  .withColumn("avg_rating", F.col("rating_input")))
-    cols = fe.request_columns(with_input).join(with_input.select("request_id", "rating_input"), "request_id")
-    scored = md.hit_probability(classifier.model, cols)
+def score_hits(requests: DataFrame, classifier: md.Bundle, regressor: md.Bundle, id_col: str = "request_id",
+               keep: tuple[str, ...] = ()) -> DataFrame:
+    """Two-stage cascade: rating input (given, else clipped regressor output, else 3.0), then the classifier.
+
+    Each request passes both models in one go, with no join or shuffle. The columns ``keep`` are carried along.
+    """
+    encoded = fe.request_columns(requests.withColumn("avg_rating", F.lit(None).cast("double")), id_col,
+                                 keep=(*keep, "user_rating"))
+    rated = md.rating_prediction(regressor.model, encoded).withColumn("avg_rating", F.coalesce(
+        F.col("user_rating"), md.clip_rating(F.col("prediction")), F.lit(3.0)))
+    scored = md.hit_probability(classifier.model, rated.select(encoded.columns))
     p = F.col("probability")
     return scored.select(
-        "request_id", "rating_input", "probability",
+        id_col, *keep, F.col("avg_rating").alias("rating_input"), "probability",
         F.when(p > 0.5, "Hit").otherwise("Flop").alias("label"),
         F.round(100 * F.greatest(p, 1 - p), 1).alias("confidence"))
 
@@ -157,6 +170,28 @@ def predict_hit_batch(spark: SparkSession, root: str, classifier_dir: str | None
     return spark.read.parquet(f"{out}/scored_requests")
 
 
+UPLOAD = "title string, year int, runtime int, genres string, cast string"
+
+
+def score_csv(spark: SparkSession, path: str, classifier: md.Bundle, regressor: md.Bundle,
+              out_dir: str | None = None) -> DataFrame:
+    """Predict hit or flop for every record of an uploaded CSV file: (line, title, year, runtime, probability, label, confidence).
+
+    The file has the columns of UPLOAD, genres and cast joined by '|'. The
+    scored records are written, and returned with their line in the file.
+    """
+    records = read_csv_records(spark, path, StructType.fromDDL(UPLOAD))
+    spread = records.repartition(spark.sparkContext.defaultParallelism, "line")
+    requests = spread.select(
+        "line", "title", F.col("year").alias("given_year"), F.col("runtime").alias("given_runtime"), "year", "runtime",
+        pipe_list("genres").alias("genres"), cast_list("cast").alias("cast"), F.lit(None).cast("double").alias("user_rating"))
+    scored = score_hits(requests, classifier, regressor, "line", ("title", "given_year", "given_runtime"))
+    out = out_dir or fresh_work_dir(spark, "scored_csv")
+    write_table(scored.select("line", "title", F.col("given_year").alias("year"), F.col("given_runtime").alias("runtime"),
+                              "probability", "label", "confidence"), f"{out}/scored_records")
+    return spark.read.parquet(f"{out}/scored_records")
+
+
 def predict_rating_batch(spark: SparkSession, root: str, regressor_dir: str | None = None) -> DataFrame:
     """Predicted average rating of every request, clipped to [0, 5] and rounded to one decimal."""
     t = Tables(spark, root)

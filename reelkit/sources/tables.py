@@ -8,6 +8,7 @@ default format; header CSV is read with the same schemas.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MOVIES = T.StructType([
@@ -102,6 +103,21 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return df
 
 
+CSV_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def read_csv_records(spark: SparkSession, path: str, schema: T.StructType, line: str = "line") -> DataFrame:
+    """The records of one CSV file with their 1-based position in it as ``line``.
+
+    Text comes back as it was written: with commas, quotes, line breaks and
+    outer blanks. A quoted empty field is an empty text, an unquoted one is
+    null. As records may span lines, Spark reads the file in one task, which
+    also keeps their order; spread the rows before heavy work.
+    """
+    rows = spark.read.schema(schema).options(multiLine=True, nullValue="\0", **CSV_TEXT).csv(path)
+    return rows.withColumn(line, F.monotonically_increasing_id() + 1)
+
+
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a landed table by name from the folder ``root``."""
     return read_table(spark, table_path(root, name), SCHEMAS.get(name))

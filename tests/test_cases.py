@@ -141,7 +141,7 @@ def test_approx_neighbours_keep_recall_and_exact_cosine(spark, odd):
     for r in approx:
         got.setdefault(r.seed_id, set()).add(r.movie_id)
     recall = np.mean([len(seeds[s] & got.get(s, set())) / len(seeds[s]) for s in seeds])
-    assert recall >= 0.9
+    assert recall >= 0.92
 
 
 def test_kmeans_assignments_are_nearest_means(spark):
