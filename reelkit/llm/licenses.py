@@ -40,6 +40,31 @@ TEMPLATES = {
            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     "reserved": "All rights reserved",
 }
+#: Names of licenses by their SPDX identifiers. Any of them, or the tag with the identifier, states the license.
+NAMES = {
+    "MIT": ["MIT License"],
+    "Apache-2.0": ["Apache License version 2.0", "Apache 2.0 License"],
+    "GPL-2.0": ["GNU General Public License version 2", "GNU GPL version 2", "GPL version 2", "GPL-2.0"],
+    "GPL-3.0": ["GNU General Public License version 3", "GNU GPL version 3", "GPL version 3", "GPL-3.0"],
+    "LGPL-2.1": ["GNU Lesser General Public License version 2.1", "LGPL version 2.1", "LGPL-2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License version 3", "LGPL version 3", "LGPL-3.0"],
+    "AGPL-3.0": ["GNU Affero General Public License version 3", "AGPL version 3", "AGPL-3.0"],
+    "MPL-2.0": ["Mozilla Public License version 2.0", "MPL 2.0"],
+    "EPL-1.0": ["Eclipse Public License version 1.0", "EPL 1.0"],
+    "EPL-2.0": ["Eclipse Public License version 2.0", "EPL 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License"],
+    "ISC": ["ISC License"],
+    "Unlicense": ["released under the Unlicense"],
+    "CC0-1.0": ["CC0 1.0", "Creative Commons Zero 1.0"],
+} | {f"CC-{code}-{version}": [f"CC {code} {version}", f"Creative Commons {name} {version}"]
+     for version in ("3.0", "4.0") for code, name in {
+         "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+         "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+         "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items()}
+#: Words and versions that tell licenses apart. All those of a wording must be there, and no other may stand within a notice.
+TELLING = set("mit apache gnu gpl lgpl agpl lesser affero mozilla mpl eclipse epl bsd clause isc unlicense cc cc0 zero creative "
+              "sa nc nd sharealike noncommercial noderivatives 1 1.1 2 2.1 2.5 3 4".split())
 MIN_COVERAGE = 0.8
 #: So many words that no template has may stand within a notice.
 MAX_STRANGE_WORDS = 4
@@ -47,8 +72,21 @@ MAX_STRANGE_WORDS = 4
 _WORD = re.compile(r"\w+(?:\.\w+)*")
 
 
+#: "v2", "2.0" and "2" are one version.
+_VERSION = re.compile(r"v?(\d+(?:\.\d*[1-9])?)(?:\.0)*").fullmatch
+
+
+def _word(word: str) -> str:
+    """The form in which a word is compared. "MIT" is a license in capitals only, as "mit" is a common German word."""
+    if word != "MIT" and word.lower() == "mit":
+        return "with"
+    word = word.lower().replace("licence", "license")
+    version = _VERSION(word)
+    return version[1] if version else word
+
+
 def _words(text: str) -> list[tuple[str, int, int]]:
-    return [(m.group().lower(), *m.span()) for m in _WORD.finditer(text)]
+    return [(_word(m.group()), *m.span()) for m in _WORD.finditer(text)]
 
 
 def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -88,7 +126,10 @@ def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-_TEMPLATE_WORDS = {name: [w for w, _, _ in _words(text)] for name, text in TEMPLATES.items()}
+_WORDINGS = [*TEMPLATES.items(), *((name, text) for name, texts in NAMES.items()
+                                  for text in (*texts, f"SPDX-License-Identifier: {name}"))]
+#: By (license, number of the wording).
+_TEMPLATE_WORDS = {(name, k): [w for w, _, _ in _words(text)] for k, (name, text) in enumerate(_WORDINGS)}
 _TEMPLATE_COUNTS = {name: Counter(words) for name, words in _TEMPLATE_WORDS.items()}
 _ALL_WORDS = {w for words in _TEMPLATE_WORDS.values() for w in words}
 #: Template words that most English texts have; a search for notices starts from others where it can.
@@ -97,23 +138,31 @@ _FREQUENT = set("a above all an and any at by can for free general in is it late
 
 
 @cache
-def marks(min_coverage: float) -> dict[str, tuple[int, dict[str, list[int]]]]:
+def marks(min_coverage: float) -> dict[tuple[str, int], tuple[int, dict[str, list[int]]]]:
     """Per template the least number of words to match, and words of which every such match has one, with their places.
 
-    If ``k`` words may be missing, one of any ``k + 1`` is there; the rarer ones are taken.
+    A telling word is always there ("mit" is left aside, as too many texts have it). Without one, if ``k`` words may be missing, one of any ``k + 1`` is there;
+    the rarer ones are taken.
     """
     out = {}
     for name, words in _TEMPLATE_WORDS.items():
         least = next((n for n in range(1, len(words)) if n / len(words) >= min_coverage), len(words))
         rarest = sorted(range(len(words)), key=lambda i: (words[i] in _FREQUENT, -len(words[i]), i))
         places: dict[str, list[int]] = {}
-        for i in rarest[:len(words) - least + 1]:
+        telling = [i for i in rarest if words[i] in TELLING and words[i].isalnum() and len(words[i]) > 1 and words[i] != "mit"]
+        for i in telling[:1] or rarest[:len(words) - least + 1]:
             places.setdefault(words[i], []).append(i)
         out[name] = least, places
     return out
 
 
-def _matches(names: list[str], min_coverage: float) -> list[tuple[int, int, int, str]]:
+def _tells(part: list[str], matched: list[tuple[int, int]], name: tuple[str, int]) -> bool:
+    """Whether the notice has all telling words of the template and no others."""
+    here = [w for w in part[matched[0][0]:matched[-1][0] + 1] if w in TELLING]
+    return here == [w for w in _TEMPLATE_WORDS[name] if w in TELLING]
+
+
+def _matches(names: list[str], min_coverage: float) -> list[tuple[int, int, int, tuple[str, int]]]:
     """Alignments that cover enough of a template: (words matched, first, last, license), the best first.
 
     The whole of ``names`` is aligned only if no window around a mark has a match.
@@ -134,7 +183,7 @@ def _matches(names: list[str], min_coverage: float) -> list[tuple[int, int, int,
             part, least = names[a:b], marks(min_coverage)[name][0]
             if (Counter(part) & _TEMPLATE_COUNTS[name]).total() >= least:
                 matched = align(part, _TEMPLATE_WORDS[name])
-                if len(matched) >= least:
+                if len(matched) >= least and _tells(part, matched, name):
                     found.add((len(matched), a + matched[0][0], a + matched[-1][0], name))
         if found:
             return sorted(found, key=lambda x: (-x[0], x[2] - x[1], x[0] / -len(_TEMPLATE_WORDS[x[3]]), x))
@@ -148,7 +197,7 @@ def notices(text: str, min_coverage: float = MIN_COVERAGE) -> list[tuple[str, fl
     are stated, as far as they don't overlap; what is left of the stretch
     between them is searched again.
     """
-    if {w.lower() for w in _WORD.findall(text)}.isdisjoint(w for _, places in marks(min_coverage).values() for w in places):
+    if {w.lower().replace("licence", "license") for w in set(_WORD.findall(text))}.isdisjoint(w for _, places in marks(min_coverage).values() for w in places):
         return []
     stretches: list[list[tuple[str, int, int]]] = []
     strange = MAX_STRANGE_WORDS + 1
@@ -168,7 +217,7 @@ def notices(text: str, min_coverage: float = MIN_COVERAGE) -> list[tuple[str, fl
             if not any(taken[first:last + 1]):
                 taken[first:last + 1] = b"\1" * (last + 1 - first)
                 spans.append((first, last))
-                out.append((name, n / len(_TEMPLATE_WORDS[name]), part[first][1], part[last][2]))
+                out.append((name[0], n / len(_TEMPLATE_WORDS[name]), part[first][1], part[last][2]))
         if spans:
             edges = [(-1, -1), *sorted(spans), (len(part), len(part))]
             stretches += [part[a + 1:b] for (_, a), (b, _) in zip(edges, edges[1:]) if a + 1 < b]

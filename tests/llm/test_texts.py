@@ -266,11 +266,63 @@ def test_license_notices_with_gaps_and_repeats(spark):
      ["MIT", "MIT"]),
     ("The software has these parts: " + "".join(f"part{k} is released under the MIT License, and " for k in range(50)) + "any other.",
      ["MIT"] * 50),
+    ("Released under the Apache License (also BSD, GPL)", []),
+    ("He was released under the license scheme", []),
+    ("Licensed under CC BY-SA 4.0, and CC BY 4.0", ["CC-BY-SA-4.0", "CC-BY-4.0"]),
+    ("Licensed under the Mozilla Public License, Version 2.0", ["MPL-2.0"]),
+    ("GNU Lesser General Public License, version 3", ["LGPL-3.0"]),
+    ("GNU Lesser General Public License, version 2", []),
+    ("GNU General Public License, version 2", ["GPL-2.0"]),
+    ("the GNU General Public License v3.0 or later", ["GPL-3.0"]),
+    ("This is under the MIT License. That is under the BSD 3-Clause License.", ["MIT", "BSD-3-Clause"]),
+    ("SPDX-License-Identifier: AGPL-3.0-only", ["AGPL-3.0"]),
+    ("SPDX-License-Identifier: MIT\n# code\n", ["MIT"]),
+    ("Creative Commons Attribution-NonCommercial-ShareAlike 3.0", ["CC-BY-NC-SA-3.0"]),
+    ("Ein Text mit einer License Nummer 2", []),
 ])
 def test_notices_that_miss_a_word_or_repeat_in_prose(text, names):
     assert [name for name, *_ in licenses.notices(text)] == names
 
 
+def test_every_name_and_tag_states_its_own_license():
+    for name, wordings in licenses.NAMES.items():
+        for text in (*wordings, f"SPDX-License-Identifier: {name}"):
+            assert {n for n, *_ in licenses.notices(f"Some code, {text}, and more.")} == {name}, text
+
+
+def test_notices_equal_a_search_of_all_word_orders():
+    """On random words a license is found only where enough words of a wording are there in order, and nearly always there.
+
+    Patience needs words that don't repeat, so a few orders escape it in such texts.
+    """
+    missed, there = 0, 0
+    rng, words = random.Random(8), "apache license version 2 3 gpl mpl lesser gnu general public and of x".split()
+
+    def longest(a, b):
+        rows = [0] * (len(b) + 1)
+        for x in a:
+            before, rows = rows, [0]
+            for j, y in enumerate(b):
+                rows.append(before[j] + 1 if x == y else max(before[j + 1], rows[j]))
+        return rows[-1]
+
+    for _ in range(900):
+        text = [rng.choice(words) for _ in range(rng.randint(1, 9))]
+        possible = set()
+        for a in range(len(text)):
+            for b in range(a + 1, len(text) + 1):
+                part = text[a:b]
+                for (name, _), wording in licenses._TEMPLATE_WORDS.items():
+                    tell = [[w for w in side if w in licenses.TELLING] for side in (part, wording)]
+                    if tell[0] == tell[1] and longest(part, wording) >= licenses.MIN_COVERAGE * len(wording):
+                        possible.add(name)
+        found = {n for n, *_ in licenses.notices(" ".join(text))}
+        assert found <= possible, (text, found, possible)
+        there += bool(possible)
+        missed += bool(possible) and not found
+    assert there > 50 and missed <= 0.1 * there
+
+
 def test_alignment_takes_the_longest_common_order():
     a, b = "x a b c y d".split(), "a q b d c".split()
     assert [a[i] for i, _ in licenses.align(a, b)] in (["a", "b", "c"], ["a", "b", "d"])
