@@ -18,16 +18,27 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Stretches up to this many characters are remembered by a worker, and so many of them at most.
-REMEMBERED_CHARS, REMEMBERED = 48, 800_000
+#: Stretches up to this many characters are remembered by a worker, and so many of them at most (about 40 MB).
+REMEMBERED_CHARS, REMEMBERED = 48, 250_000
+#: So many pairs of tokens are remembered with whether they may stand side by side (about 30 MB).
+REMEMBERED_PAIRS = 250_000
+#: Texts are encoded and returned in slices of about so many characters.
+SLICE_CHARS = 1 << 21
+
+
+def parse_ranks(lines: bytes) -> dict[bytes, int]:
+    """The ranks of all tokens from the lines of a rank file: a token in base64, a space, its rank."""
+    return {base64.b64decode(t): int(i) for t, i in map(bytes.split, lines.splitlines()) if t}
 
 
 class Vocabulary:
@@ -35,7 +46,6 @@ class Vocabulary:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.bytes_of = {i: t for t, i in ranks.items()}
         self.tails = {t[k:] for t in ranks for k in range(len(t))}
         self._ends: dict[bytes, list] = {}
         self._starts: dict[bytes, list] = {}
@@ -43,8 +53,7 @@ class Vocabulary:
 
     @classmethod
     def parse(cls, lines: bytes) -> Vocabulary:
-        """From the lines of a rank file: a token in base64, a space, its rank."""
-        return cls({base64.b64decode(t): int(i) for t, i in map(bytes.split, lines.splitlines()) if t})
+        return cls(parse_ranks(lines))
 
     def merged(self, data: bytes, below: int = 1 << 62) -> list[bytes]:
         """The encoding by definition, with ranks under ``below``: join the adjacent pair of lowest rank, again and again."""
@@ -113,6 +122,8 @@ class PrefixEncoding:
                     pair = last[start], tail
                     valid = pairs.get(pair)
                     if valid is None:
+                        if len(pairs) >= REMEMBERED_PAIRS:
+                            pairs.clear()
                         valid = pairs[pair] = vocabulary.adjoins(*pair)
                     if valid:
                         last.append(tail)
@@ -202,6 +213,19 @@ def _worker_encoder(lines: bytes) -> Encoder:
     return Encoder(Vocabulary.parse(lines))
 
 
+@functools.lru_cache(maxsize=2)
+def _worker_tokens(lines: bytes) -> dict[int, bytes]:
+    return {i: t for t, i in parse_ranks(lines).items()}
+
+
+def _slices(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
+    """The batch in slices whose ``column`` holds about ``size`` bytes, or a single row."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    edges = np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // size)) + 1
+    for start, end in pairwise([0, *edges.tolist(), batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
 def rank_lines(path: str | None = None) -> bytes:
     """The rank file at ``path``, by default the 50k byte-level vocabulary in the folder TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
@@ -221,7 +245,7 @@ def encode(docs: DataFrame, rank_file: str | None = None, id_col: str = "doc_id"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed = _worker_encoder(lines.value).packed
-        for batch in batches:
+        for batch in (part for whole in batches for part in _slices(whole, 1, SLICE_CHARS)):
             ids = list(packed([t or "" for t in batch.column(1).to_pylist()]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())],
@@ -237,8 +261,8 @@ def decode(encoded: DataFrame, rank_file: str | None = None, id_col: str = "doc_
     kind = encoded.schema[id_col].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _worker_encoder(lines.value).vocabulary.bytes_of.__getitem__
-        for batch in batches:
+        token = _worker_tokens(lines.value).__getitem__
+        for batch in (part for whole in batches for part in _slices(whole, 1, SLICE_CHARS)):
             texts = [b"".join(map(token, np.frombuffer(x.as_py(), dtype="<u4").tolist())) for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                              [id_col, "token_ids", "n_tokens", "decoded"])

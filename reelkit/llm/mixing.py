@@ -50,17 +50,18 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS,
-        seed: int = 11, id_col: str = "doc_id") -> DataFrame:
+        seed: int = 11, id_col: str = "doc_id", row_col: str | None = None) -> DataFrame:
     """How often the mix takes each document: (id, size, source_size, target, copies, taken).
 
     A null text has size 0 and is never taken. Each row is a document of its
     own, rows with one id included. Documents without words, in sources of size
-    0 or past the budget have 0 copies. A rerun takes the same documents.
+    0 or past the budget have 0 copies. A rerun takes the same documents. If
+    rows have a whole number of their own in ``row_col``, the result has it too.
     """
     sized = write_and_reread(docs.select(
         F.col(id_col).alias("id"), F.col("source").cast("string").alias("source"),
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"))
-        .withColumn("_row", F.monotonically_increasing_id())
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
+        (F.monotonically_increasing_id() if row_col is None else F.col(row_col)).alias("_row"))
         .withColumn("_shuffle", F.xxhash64(F.lit(seed), "id")), "mixing_sizes")
     targets = source_targets(sized, weights, max_repeats)
     budget = sized.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
@@ -75,5 +76,5 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
     taken = (F.col("size_cum") <= budget) & (F.col("size") > 0)
     return (sent.groupBy("_row", "id", "size", "source_size", "target")
             .agg(F.count_if(taken).alias("copies"))
-            .select(F.col("id").alias(id_col), "size", "source_size", "target", "copies",
+            .select(F.col("id").alias(id_col), *([F.col("_row").alias(row_col)] if row_col else []), "size", "source_size", "target", "copies",
                     (F.col("copies") * F.col("size")).alias("taken")))
