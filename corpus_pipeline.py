@@ -21,14 +21,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality.keep(docs.select(*COLUMNS), model)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own in ``_row``, as ids may repeat or be null. They are written, so it stays."""
+    return write_and_reread(docs.select(*COLUMNS).withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of the smallest id in each group of near-duplicates; of rows that repeat an id, one stays."""
-    groups = write_and_reread(simhash.near_duplicates(docs), "near_duplicates")
-    others = write_and_reread(groups.where("doc_id != component_id").select("doc_id").distinct(), "dropped_copies")
-    repeated = write_and_reread(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
-    firsts = docs.select(*COLUMNS).join(others, "doc_id", "left_anti")
-    return (firsts.join(repeated, "doc_id", "left_anti")
-            .unionByName(firsts.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*COLUMNS))
+    """Keep one row of each group of near-duplicates, that of the smallest id; every row counts, whatever its id."""
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(rows.withColumn("_key", F.struct("doc_id", "_row")), id_col="_key")
+    others = write_and_reread(groups.where("_key != component_id").select("_key._row"), "dropped_copies")
+    return rows.join(others, "_row", "left_anti").select(*COLUMNS)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +44,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The table of copies grows with the documents, so it is merged at every size and never broadcast.
     """
-    copies = write_and_reread(mixing.mix(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies"))
-                              .where("_copies > 0"), "mixed_copies")
-    return (docs.select(*COLUMNS).join(copies.hint("merge"), "doc_id")
+    rows = numbered(docs)
+    copies = write_and_reread(mixing.mix(rows, row_col="_row").where("copies > 0")
+                              .select("_row", F.col("copies").cast("int").alias("_copies")), "mixed_copies")
+    return (rows.join(copies.hint("merge"), "_row")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*COLUMNS))
 
 
