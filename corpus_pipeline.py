@@ -13,10 +13,18 @@ from reelkit.llm import bpe, jobs, mixing, pii, quality, simhash
 from reelkit.session import fresh_work_dir, write_and_reread
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+#: Whole texts go to Python workers in batches of so many rows. Workers serve several stages and keep the memory of the largest.
+BATCH_ROWS = 1000
+
+
+def bounded_batches(spark: SparkSession) -> None:
+    """Let the session hand over ``BATCH_ROWS`` documents at once; it holds when the stage's result is computed later."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier scores below 0.5. It learns from the labelled raw documents."""
+    bounded_batches(spark)
     model = quality.fit(jobs.read(spark, sf_dir, "documents"), jobs.read(spark, sf_dir, "labels"))
     return quality.keep(docs.select(*COLUMNS), model)
 
@@ -28,6 +36,7 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near-duplicates, that of the smallest id; every row counts, whatever its id."""
+    bounded_batches(spark)
     rows = numbered(docs)
     groups = simhash.near_duplicates(rows.withColumn("_key", F.struct("doc_id", "_row")), id_col="_key")
     others = write_and_reread(groups.where("_key != component_id").select("_key._row"), "dropped_copies")
@@ -36,6 +45,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in every text by its kind in brackets."""
+    bounded_batches(spark)
     return pii.mask(docs.select(*COLUMNS))
 
 
@@ -53,6 +63,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document: (doc_id, token_ids, n_tokens)."""
+    bounded_batches(spark)
     return bpe.encode(docs)
 
 
