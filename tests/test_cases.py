@@ -157,6 +157,12 @@ def test_kmeans_assignments_are_nearest_means(spark):
     assert np.all(d[np.arange(len(x)), lab] <= d.min(axis=1) + 1e-9)
 
 
+def test_kmeans_reports_clusters_that_do_not_exist(spark):
+    df = spark.createDataFrame([(i, [float(i % 2)]) for i in range(20)], "movie_id bigint, features array<double>")
+    with pytest.raises(ArithmeticError):
+        pj.kmeans(df, k=4, n_init=1)
+
+
 def test_pca_matches_numpy_up_to_the_sign_rule(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(200, 4)) @ np.diag([3.0, 2.0, 1.0, 0.5])
