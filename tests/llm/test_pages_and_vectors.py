@@ -54,12 +54,12 @@ def vectors(spark, x):
     return spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, score int")
 
 
-def test_search_is_exact_on_small_tables_and_breaks_ties_by_id(spark):
+def test_search_of_full_recall_is_exact_and_breaks_ties_by_id(spark):
     x = np.random.default_rng(3).normal(size=(300, 8)).astype(np.float32)
     x[100:160] = x[7]
     odd = spark.createDataFrame([(900, None, 0), (901, [0.0] * 8, 0), (902, [1.0] * 7 + [float("nan")], 0),
                                  (903, [1.0] * 7 + [None], 0), (920, [1.0], 0)], "vec_id bigint, embedding array<float>, score int")
-    got = neighbours.search(vectors(spark, x).union(odd), F.col("vec_id") % 20 == 0).collect()
+    got = neighbours.search(vectors(spark, x).union(odd), F.col("vec_id") % 20 == 0, recall=1.0).collect()
     d = x.astype(np.float64)
     for q in range(0, 300, 20):
         s = [float(np.sum(d[q] * v)) for v in d]
@@ -69,16 +69,30 @@ def test_search_is_exact_on_small_tables_and_breaks_ties_by_id(spark):
     assert len(got) == 15 * 20
 
 
-def test_recall_beyond_the_exact_size(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "LEAST_ROWS", 100)
-    x = np.random.default_rng(4).normal(size=(3000, 16)).astype(np.float32)
-    x /= np.linalg.norm(x, axis=1, keepdims=True)
+@pytest.mark.parametrize("groups", [None, 30])
+@pytest.mark.parametrize("n", [60, 3000])
+def test_recall_is_met_at_every_size_and_clusters_need_shorter_walks(spark, monkeypatch, n, groups):
+    rng, walks, measure = np.random.default_rng(4), [], neighbours.walk_length
+    monkeypatch.setattr(neighbours, "walk_length", lambda *a, **kw: walks.append(measure(*a, **kw)) or walks[-1])
+    x = rng.normal(size=(n, 16))
+    if groups:
+        x = rng.normal(size=(groups, 16))[rng.integers(0, groups, n)] + 0.1 * x
+    x = (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
     got = {}
     for r in neighbours.search(vectors(spark, x), F.col("vec_id") % 20 == 0).collect():
         got.setdefault(r.query_id, set()).add(r.vec_id)
     scores = x @ x.T
     np.fill_diagonal(scores, -9)
-    assert np.mean([len(got[q] & set(np.argsort(-scores[q])[:20].tolist())) / 20 for q in range(0, 3000, 20)]) >= 0.9
+    assert {len(v) for v in got.values()} == {20} and len(got) == n // 20
+    assert np.mean([len(got[q] & set(np.argsort(-scores[q])[:20].tolist())) / 20 for q in range(0, n, 20)]) >= 0.9
+    assert n < 3000 or (walks[0] < n / 8 if groups else walks[0] > n / 8)
+
+
+def test_search_of_few_or_no_vectors(spark):
+    few = vectors(spark, np.eye(3))
+    assert neighbours.search(few, F.col("vec_id") == 0).select("vec_id").collect() == [(1,), (2,)]
+    assert neighbours.search(few.where("vec_id = 0"), F.col("vec_id") == 0).count() == 0
+    assert neighbours.search(few.where("false"), F.col("vec_id") == 0).count() == 0
 
 
 def test_components_of_chains_stars_and_loops(spark):
