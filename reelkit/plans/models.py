@@ -192,6 +192,29 @@ def score_csv(spark: SparkSession, path: str, classifier: md.Bundle, regressor:
     return spark.read.parquet(f"{out}/scored_records")
 
 
+def prerelease_backtest_job(spark: SparkSession, root: str, classifier_dir: str | None = None,
+                            regressor_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Forecast movies as if they were not out yet, beside what test-side ratings say about them.
+
+    The classifier gets the predicted rating in place of the real one. Also
+    written: the confusion matrix and the rating error of the forecast.
+    """
+    out = out_dir or fresh_work_dir(spark, "prerelease_backtest")
+    models = load_bundles(spark, root, classifier_dir, regressor_dir)
+    inputs, _ = _side_inputs(Tables(spark, root))
+    movies = (inputs.where(F.col("split") == "test").withColumn("user_rating", F.lit(None).cast("double"))
+              .withColumnsRenamed({"avg_rating": "actual_rating", "hit": "actual_hit"}))
+    scored = score_hits(movies, *models, "movie_id", ("actual_rating", "actual_hit"))
+    write_table(scored.select("movie_id", "actual_rating", "actual_hit", F.col("rating_input").alias("predicted_rating"), "probability",
+                              (F.col("probability") > 0.5).cast("int").alias("predicted_hit")), f"{out}/forecast")
+    forecast = spark.read.parquet(f"{out}/forecast")
+    write_table(ev.confusion_matrix(forecast.withColumnsRenamed({"actual_hit": "label", "predicted_hit": "prediction"})),
+                f"{out}/confusion_matrix")
+    write_table(ev.regression_metrics(forecast.withColumnsRenamed({"actual_rating": "actual", "predicted_rating": "prediction"})),
+                f"{out}/rating_error")
+    return forecast
+
+
 def predict_rating_batch(spark: SparkSession, root: str, regressor_dir: str | None = None) -> DataFrame:
     """Predicted average rating of every request, clipped to [0, 5] and rounded to one decimal."""
     t = Tables(spark, root)

@@ -53,6 +53,20 @@ def test_scores_follow_the_models_and_their_rules(spark, odd, bundles):
         assert same.setdefault(content, rating) == rating
 
 
+def test_forecasts_see_no_ratings_of_their_own_movies(spark, odd, bundles):
+    """Against the test-side scores of the training jobs, which know the real outcome."""
+    out = fresh_work_dir(spark, "backtest")
+    rows = {r.movie_id: r for r in models.prerelease_backtest_job(spark, odd, out_dir=out).collect()}
+    trained = {r.movie_id: r for r in models.rating_regressor_training_job(spark, odd).collect()}
+    labels = {r.movie_id: r.label for r in models.hit_classifier_training_job(spark, odd).collect()}
+    assert rows.keys() == trained.keys() == labels.keys()
+    for m, r in rows.items():
+        assert abs(r.actual_rating - trained[m].actual) < 1e-9 and r.actual_hit == labels[m]
+        assert abs(r.predicted_rating - min(max(trained[m].prediction, 0), 5)) < 1e-9
+        assert 0 <= r.probability <= 1 and r.predicted_hit == (r.probability > 0.5)
+    assert spark.read.parquet(f"{out}/confusion_matrix").count() > 0 and spark.read.parquet(f"{out}/rating_error").count() == 1
+
+
 def test_one_pass_scoring_has_no_join_or_shuffle(spark, odd, bundles):
     requests = spark.read.parquet(f"{odd}/score_requests.parquet")
     plan = models.score_hits(requests, *bundles)._jdf.queryExecution().executedPlan().toString()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkit.operators.drift import feature_drift
+from reelkit.operators.duplicates import duplicate_movies, under_kept_ids
 from reelkit.operators.upkeep import MovieStatsTable
 from reelkit.plans import upkeep
 from reelkit.session import fresh_work_dir
@@ -15,7 +16,7 @@ from reelkit.sources.published import current, publish
 from tests.conftest import assert_same_rows
 
 
-@pytest.mark.parametrize("job", ["movie_stats_merge_job", "request_drift_job", "serving_catalog_job"])
+@pytest.mark.parametrize("job", ["movie_stats_merge_job", "request_drift_job", "serving_catalog_job", "duplicate_movies_job"])
 @pytest.mark.parametrize("folder", ["small", "odd"])
 def test_jobs_match_sql(spark, request, folder, job):
     root = request.getfixturevalue(folder)
@@ -80,3 +81,20 @@ def test_a_failed_check_leaves_the_published_catalog(spark):
     assert [r.title for r in current(spark, folder).collect()] == ["a"]
     publish(good.withColumn("title", F.lit("b")), folder, upkeep.verify_serving_catalog)
     assert [r.title for r in current(spark, folder).collect()] == ["b"]
+
+
+def test_duplicates_move_all_ratings_under_one_id_and_stay_settled(spark):
+    titles = ["Lantern, The (1999)", "the  LANTERN (1999)", "The Lantern (2000)", "A Quarry (1980)", "Quarry, A  (1980)", "The Lantern",
+              "(1999)", " (1999)", "Lantern (1999)", "Owl, An (1970)", "An Owl (1970)"]
+    movies = spark.createDataFrame([(k, t, "") for k, t in enumerate(titles, 1)], "movie_id bigint, title string, genres string")
+    rated = [(1, 3.0), (2, 4.0), (2, 4.0), (2, 9.0), (3, 1.0), (5, None), (None, 2.0), (77, 2.5), (8, 5.0)]
+    ratings = spark.createDataFrame([(7, m, r) for m, r in rated], "user_id bigint, movie_id bigint, rating double")
+    found = duplicate_movies(movies, ratings)
+    got = {r.movie_id: (r.kept_id, r.rating_count, r.merged_count, r.merged_avg) for r in found.collect()}
+    assert got == {1: (2, 1, 3, 11 / 3), 2: (2, 2, 3, 11 / 3), 4: (4, 0, 0, None), 5: (4, 0, 0, None), 10: (10, 0, 0, None),
+                   11: (10, 0, 0, None)}
+    moved = under_kept_ids(ratings, found)
+    assert moved.columns == ratings.columns
+    assert sorted((r.movie_id or 0, r.rating or 0) for r in moved.collect()) == sorted(
+        ({1: 2, 5: 4}.get(m, m) or 0, r or 0) for m, r in rated)
+    assert {r.movie_id: r.kept_id for r in duplicate_movies(movies, moved).collect()} == {m: r[0] for m, r in got.items()}
