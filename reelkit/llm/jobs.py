@@ -51,8 +51,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts by kind, a digest of the exact patterns' spans, and all spans."""
     found = pii.detect(read(spark, folder, "documents"))
-    counts = [F.size(F.filter(F.split("base", ","), lambda s, k=kind: s.startswith(f"{k}:"))).cast("bigint")
-              .alias(f"n_{kind}") for kind in pii.BASE_KINDS]
+    kinds = F.transform(F.split("base", ","), lambda span: F.substring_index(span, ":", 1))
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}")
+              for kind in pii.BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(F.col("base").cast("binary"), 256).alias("base_sha256"), "spans")
 
 

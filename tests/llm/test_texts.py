@@ -10,7 +10,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
-from reelkit.llm import bpe, licenses, mixing, ngrams, pii, quality, rules, simhash
+from reelkit.llm import bpe, jobs, licenses, mixing, ngrams, pii, quality, rules, simhash
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, n_words string, score string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -170,6 +170,13 @@ def test_exact_patterns_stay_and_the_field_adds_spans(spark):
     assert rows[2].spans == "secret:9:41,phone:47:59"
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    texts = ["ann@b.org and c@d.net from 10.0.0.1", "card 4111 1111 1111 1111, +44 20 7946 0958", "none", None]
+    table(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = jobs.personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in rows] == [(2, 1, 0, 0), (0, 0, 1, 1), (0, 0, 0, 0), (0, 0, 0, 0)]
+
+
 def test_field_finds_unseen_made_up_lines():
     weights, right, wrong = pii.train(pii.made_up_lines()), 0, 0
     for text, spans in pii.made_up_lines(200, seed=77):
