@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelkit.operators import catalog as cat
 from reelkit.operators import content as ct
+from reelkit.operators import cosines
 from reelkit.operators import evaluate as ev
 from reelkit.operators import mining as mn
 from reelkit.operators import projection as pj
@@ -87,6 +88,19 @@ def test_blocked_pairs_equal_unblocked(spark, small):
     assert plain.exceptAll(blocked).count() == 0 and blocked.exceptAll(plain).count() == 0
 
 
+def test_neighbours_by_blocks_equal_those_from_all_pairs(spark, small, monkeypatch):
+    monkeypatch.setattr(cosines, "BLOCK_CELLS", 500)
+    ratings = spark.read.parquet(f"{small}/ratings.parquet")
+    # Made up: movies with one rater each, all equally near to each other.
+    ratings = ratings.select("user_id", "movie_id", "rating").unionByName(
+        spark.range(500).select(F.lit(-1).cast("bigint").alias("user_id"), (-F.col("id") - 1).alias("movie_id"), F.lit(4.0).alias("rating")))
+    cells = rc.rating_cells(ratings)
+    pairs = rc.cosine_neighbours(rc.pair_dots(cells), rc.movie_norms(cells)).localCheckpoint()
+    assert sorted(rc.also_watched(ratings).collect()) == sorted(pairs.collect())
+    seeds = cells.select(F.col("movie_id").alias("seed_id")).where("seed_id % 3 = 0").distinct()
+    assert sorted(rc.also_watched(ratings, seeds=seeds).collect()) == sorted(pairs.where("seed_id % 3 = 0").collect())
+
+
 def test_content_score_example(spark):
     movies = spark.createDataFrame([(1, "Seed (2010)", "Action|Sci-Fi"), (2, "Cand (2000)", "Action|Drama")], MOVIES)
     enriched = spark.createDataFrame([(1, "Seed (2010)", "Action|Sci-Fi", "100", "A|B", ""),
