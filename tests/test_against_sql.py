@@ -102,3 +102,11 @@ def test_similar_content_equals_all_pairs(spark, request, folder):
     from reelkit.plans import recommend
     root = request.getfixturevalue(folder)
     assert_same_rows(recommend.similar_content(spark, root), recommend.SIMILAR_CONTENT_SQL, root)
+
+
+def test_similar_content_of_groups_cut_into_blocks(spark, odd, monkeypatch):
+    from reelkit.operators import content
+    from reelkit.plans import recommend
+    monkeypatch.setattr(content, "BLOCK_ROWS", 60)
+    monkeypatch.setattr(content, "BIN_ROWS", 500)
+    assert_same_rows(recommend.similar_content(spark, odd), recommend.SIMILAR_CONTENT_SQL, odd)
