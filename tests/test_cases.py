@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +102,24 @@ def test_neighbours_by_blocks_equal_those_from_all_pairs(spark, small, monkeypat
     assert sorted(rc.also_watched(ratings, seeds=seeds).collect()) == sorted(pairs.where("seed_id % 3 = 0").collect())
 
 
+def test_sparse_and_dense_blocks_give_the_same_neighbours(monkeypatch):
+    rng = np.random.default_rng(5)
+    cell = np.unique(rng.integers(0, 400 * 300, 4000))
+    user, item = np.divmod(cell, 300)
+    value = rng.integers(1, 11, len(cell)) / 2
+    norms = np.sqrt(np.bincount(item, value * value, 300))
+    block = cosines._unpack(cosines._pack(pa.table({"block": pa.array(item * 0, pa.int32()), "item": item, "user": user, "value": value,
+                                                    "norm": norms[item]})))
+    matrix = np.zeros((400, 300))
+    matrix[user, item] = value
+    cosine = np.floor(matrix.T @ matrix / np.outer(norms, norms) * 1e6 + 0.5) / 1e6
+    np.fill_diagonal(cosine, 0)
+    best = {(i, j, cosine[i, j]) for i in range(300) for j in np.lexsort((np.arange(300), -cosine[i]))[:4] if cosine[i, j] > 0}
+    for few in (0, 1e9):
+        monkeypatch.setattr(cosines, "FEW", few)
+        assert {tuple(row.values()) for row in cosines._compare(block, block, 4).to_pylist()} == best
+
+
 def test_content_score_example(spark):
     movies = spark.createDataFrame([(1, "Seed (2010)", "Action|Sci-Fi"), (2, "Cand (2000)", "Action|Drama")], MOVIES)
     enriched = spark.createDataFrame([(1, "Seed (2010)", "Action|Sci-Fi", "100", "A|B", ""),
