@@ -110,3 +110,10 @@ def test_similar_content_of_groups_cut_into_blocks(spark, odd, monkeypatch):
     monkeypatch.setattr(content, "BLOCK_ROWS", 60)
     monkeypatch.setattr(content, "BIN_ROWS", 500)
     assert_same_rows(recommend.similar_content(spark, odd), recommend.SIMILAR_CONTENT_SQL, odd)
+
+
+def test_current_ratings_are_written_once(spark, odd, tmp_path):
+    from reelkit.plans import landing
+    rows = landing.rating_upsert_latest(spark, odd, str(tmp_path)).count()
+    written = sum(spark.read.parquet(str(folder)).count() for folder in {f.parent for f in tmp_path.rglob("*.parquet")})
+    assert rows <= written <= rows + spark.read.parquet(f"{odd}/ratings.parquet").count()
