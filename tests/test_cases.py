@@ -234,3 +234,10 @@ def test_results_do_not_depend_on_partitioning(spark, small, partitions):
     a = rc.also_watched(ratings)
     b = rc.also_watched(base)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_clusters_of_few_rows_take_few_tasks(spark):
+    rows = spark.createDataFrame([(i, [float(i % 4), float(i % 4 // 2)]) for i in range(200)], "movie_id bigint, features array<double>")
+    found = pj.kmeans(rows.repartition(40, "movie_id"), k=4, n_init=2)
+    assert found.rdd.getNumPartitions() <= pj.MIN_TASKS
+    assert len({(r.movie_id % 4, r.cluster) for r in found.collect()}) == 4
