@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from reelkit.operators import evaluate as ev
 from reelkit.plans import models
 from reelkit.session import fresh_work_dir
+from reelkit.sources import Tables
 from reelkit.sources.tables import read_csv_records
 
 TITLES = ["", " a ", "a,b", 'a"b', "two\nlines", "a\r\nb", "back\\", '\\"', "#x", '"', '""', "null", "é|ü", "last"]
@@ -90,3 +91,9 @@ def test_uploaded_records_keep_their_text_order_and_scores(spark, tmp_path, bund
     scored = models.score_csv(spark, str(path), *bundles, out_dir=fresh_work_dir(spark, "csv_test")).orderBy("line").collect()
     assert [(r.line, r.title, r.year, r.runtime) for r in scored] == [(r.line, r.title, r.year, r.runtime) for r in records]
     assert len({(r.year, r.probability) for r in scored}) == len({r.year for r in scored})
+
+
+def test_training_inputs_do_not_read_ratings_again(spark, odd):
+    inputs, thresholds = models._side_inputs(Tables(spark, odd))
+    for frame in (inputs, thresholds):
+        assert not any("/ratings.parquet" in name for name in frame.inputFiles())
